@@ -51,7 +51,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float = 1e-3,
 
 
 def skew_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-              hot_share: float = 1e-3) -> DataFrame:
+              hot_share: float = 1e-3, hot: DataFrame | None = None) -> DataFrame:
     """``big.join(small, keys, how)`` with hot keys of ``big`` split over salts.
 
     ``how`` is ``inner`` or ``left``.  Each row of ``big`` meets exactly one
@@ -59,9 +59,13 @@ def skew_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str =
     The salt is a hash of the ``big`` row's scalar columns, so it is the
     same when a lost task is recomputed; equal hashes only cost balance,
     never correctness.
+
+    ``hot`` may pass hot keys computed earlier (``hot_keys``), for instance
+    from the table ``big`` was derived from, so ``big`` is not evaluated
+    an extra time just to find them.
     """
     keys = list(keys)
-    hot = F.broadcast(hot_keys(big, keys, hot_share))
+    hot = F.broadcast(hot_keys(big, keys, hot_share) if hot is None else hot)
     big_cols = [f.name for f in big.schema.fields
                 if not isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType))]
     salted_big = (

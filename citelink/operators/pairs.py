@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelink.operators.joins import COPIES, collapse_repeats, expand_repeats, skew_join
+from citelink.operators.joins import COPIES, collapse_repeats, expand_repeats, hot_keys, skew_join
 
 NODE_ATTRS = ("pub_year", "title", "authors")
 
@@ -52,8 +52,11 @@ def join_ends(pairs: DataFrame, nodes: DataFrame, cols: Sequence[str],
             sel.append(F.col(node_copies).alias(f"__{prefix}copies"))
         return nodes.select(*sel)
 
-    joined = skew_join(collapsed, side("src_", "src_id"), ["src_id"], hot_share=hot_share)
-    joined = skew_join(joined, side("dst_", "dst_id"), ["dst_id"], hot_share=hot_share)
+    # Hot ids of both ends are found on the collapsed pairs, before any join.
+    hot_src = hot_keys(collapsed, ["src_id"], hot_share)
+    hot_dst = hot_keys(collapsed, ["dst_id"], hot_share)
+    joined = skew_join(collapsed, side("src_", "src_id"), ["src_id"], hot=hot_src)
+    joined = skew_join(joined, side("dst_", "dst_id"), ["dst_id"], hot=hot_dst)
     if node_copies:
         joined = joined.withColumn(
             COPIES, F.col(COPIES) * F.col("__src_copies") * F.col("__dst_copies")
