@@ -113,10 +113,8 @@ def weight_vectors(docs: DataFrame, weights: DataFrame | None = None) -> DataFra
     per_doc = (
         weights.where(F.col("weight") != 0.0)
         .groupBy(*RECORD_KEY)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("vec"),
-            F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"),
-        )
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("vec"))
+        .withColumn("norm", vector_norm(F.col("vec")))
     )
     return docs.select(*RECORD_KEY, "copies").join(per_doc, RECORD_KEY, "left").select(
         *RECORD_KEY, "copies",
@@ -125,10 +123,17 @@ def weight_vectors(docs: DataFrame, weights: DataFrame | None = None) -> DataFra
     )
 
 
+def vector_norm(a: Column) -> Column:
+    """Euclidean length of a ``MAP<term, weight>``, summed in term order so
+    equal maps always give the same bits."""
+    return F.sqrt(F.aggregate(F.array_sort(F.map_keys(a)), F.lit(0.0), lambda acc, k: acc + a[k] * a[k]))
+
+
 def sparse_dot(a: Column, b: Column) -> Column:
-    """Dot product of two ``MAP<term, weight>`` columns."""
+    """Dot product of two ``MAP<term, weight>`` columns, summed in term
+    order, so equal inputs always give bit-identical results."""
     return F.aggregate(
-        F.map_keys(a),
+        F.array_sort(F.map_keys(a)),
         F.lit(0.0),
         lambda acc, k: acc + F.coalesce(a[k] * F.try_element_at(b, k), F.lit(0.0)),
     )
