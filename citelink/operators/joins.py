@@ -32,22 +32,31 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float = 1e-3,
 
     Returns ``keys`` plus ``__splits``, the number of salt values the key's
     rows are spread over (about one split per ``hot_share`` of the rows).
+
+    The table is computed eagerly and handed back as a small local table:
+    at most ``1 / hot_share`` keys can each hold more than ``hot_share`` of
+    the rows, so its size is bounded whatever the data size, and later
+    plans carry a literal table instead of a second copy of ``df``'s plan.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    per_split = F.greatest(total * F.lit(hot_share), F.lit(1.0))
+    keys = list(keys)
+    total = df.count()
+    per_split = max(total * hot_share, 1.0)
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    counts = (
+    hot = (
         df.where(not_null)
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__rows"))
+        .where(F.col("__rows") > F.lit(per_split))
+        .select(
+            *keys,
+            F.least(
+                F.lit(max_splits),
+                F.greatest(F.lit(2), F.ceil(F.col("__rows") / F.lit(per_split))),
+            ).cast("int").alias(SPLITS),
+        )
     )
-    return counts.where(F.col("__rows") > per_split).select(
-        *keys,
-        F.least(
-            F.lit(max_splits),
-            F.greatest(F.lit(2), F.ceil(F.col("__rows") / per_split)),
-        ).cast("int").alias(SPLITS),
-    )
+    schema = hot.schema
+    return df.sparkSession.createDataFrame(hot.collect(), schema)
 
 
 def skew_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",

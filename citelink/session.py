@@ -18,16 +18,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job outputs."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext._conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext._conf.get(CHECKPOINT_CONF, None)
+        root = spark.sparkContext.getCheckpointDir()
+        if root and "/" in root.rstrip("/"):
+            # setCheckpointDir adds one folder per application; keep its parent.
+            root = root.rstrip("/").rsplit("/", 1)[0]
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="citelink-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
