@@ -27,7 +27,7 @@ COPIES = "__copies"
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float = 1e-3,
-             max_splits: int = 1024) -> DataFrame:
+             max_splits: int = 1024, total: int | None = None) -> DataFrame:
     """Keys holding more than ``hot_share`` of the rows of ``df``.
 
     Returns ``keys`` plus ``__splits``, the number of salt values the key's
@@ -37,9 +37,10 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float = 1e-3,
     at most ``1 / hot_share`` keys can each hold more than ``hot_share`` of
     the rows, so its size is bounded whatever the data size, and later
     plans carry a literal table instead of a second copy of ``df``'s plan.
+    ``total`` may pass the row count of ``df`` when it is already known.
     """
     keys = list(keys)
-    total = df.count()
+    total = df.count() if total is None else total
     per_split = max(total * hot_share, 1.0)
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     hot = (

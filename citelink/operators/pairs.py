@@ -44,7 +44,8 @@ def join_ends(pairs: DataFrame, nodes: DataFrame, cols: Sequence[str],
     heavily cited paper never lands in one task.
     """
     pair_cols = pairs.columns
-    collapsed = collapse_repeats(pairs.where(F.col("src_id").isNotNull() & F.col("dst_id").isNotNull()))
+    known = pairs.where(F.col("src_id").isNotNull() & F.col("dst_id").isNotNull())
+    collapsed = collapse_repeats(known)
 
     def side(prefix: str, key: str) -> DataFrame:
         sel = [F.col("paper_id").alias(key)] + [F.col(c).alias(f"{prefix}{c}") for c in cols]
@@ -52,9 +53,13 @@ def join_ends(pairs: DataFrame, nodes: DataFrame, cols: Sequence[str],
             sel.append(F.col(node_copies).alias(f"__{prefix}copies"))
         return nodes.select(*sel)
 
-    # Hot ids of both ends are found on the collapsed pairs, before any join.
-    hot_src = hot_keys(collapsed, ["src_id"], hot_share)
-    hot_dst = hot_keys(collapsed, ["dst_id"], hot_share)
+    # Hot ids of both ends are found on the pair rows themselves: a scan
+    # with map-side counts, where the collapsed table would cost a shuffle
+    # per look.  Repeats only weigh a key more, which changes balance,
+    # never the result.
+    total = known.count()
+    hot_src = hot_keys(known, ["src_id"], hot_share, total=total)
+    hot_dst = hot_keys(known, ["dst_id"], hot_share, total=total)
     joined = skew_join(collapsed, side("src_", "src_id"), ["src_id"], hot=hot_src)
     joined = skew_join(joined, side("dst_", "dst_id"), ["dst_id"], hot=hot_dst)
     if node_copies:
