@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citelink.session import reliable_checkpoint
+
 RANGES = 1024
 
 
@@ -32,10 +34,13 @@ def threshold_table(scored: DataFrame, score_col: str = "score", label_col: str
     """One row per distinct score: positives, negatives, tp, fp, tpr, fpr,
     precision and recall, where tp and fp count rows with score >= it."""
     pos = F.col(label_col) == 1.0
-    per_score = scored.groupBy(F.col(score_col).alias("score")).agg(
+    # Everything below reads the per-score counts several times; they are
+    # one row per distinct score, so materialise them and read ``scored``
+    # once.
+    per_score = reliable_checkpoint(scored.groupBy(F.col(score_col).alias("score")).agg(
         F.count_if(pos).alias("positives"),
         F.count_if(~pos | F.col(label_col).isNull()).alias("negatives"),
-    ).withColumn("__range", _range_of(F.col("score")))
+    ).withColumn("__range", _range_of(F.col("score"))))
     per_range = per_score.groupBy("__range").agg(
         F.sum("positives").alias("__rp"), F.sum("negatives").alias("__rn")
     )
