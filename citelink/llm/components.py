@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from citelink.llm.frames import written
@@ -21,12 +21,13 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        edges = written(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct(), "edges")
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
-        lower = edges.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = written(lower.union(least).distinct(), "edges")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        lower = edges.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(
+            F.col("b").alias("a"), F.col("least").alias("b")))).alias("edge")).select("edge.*").where("a != b")
+        now = Observation()
+        edges = written(lower.distinct().observe(now, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("sum")), "edges")
+        if now.get == before:
             roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
-        before = now
+        before = now.get

@@ -35,6 +35,8 @@ TREES = 12
 BACKGROUND = 0.05
 #: Leaves of up to so many documents are compared pair by pair at once.
 SMALL_LEAF = 16
+#: Full sets of up to so many bytes together are sent to every executor; larger ones are joined by shuffles.
+BROADCAST_BYTES = 32 << 20
 TOKENS = 128
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bits array<long>, leaves array<long>"
 _random = mix(np.arange(1, 2 * TOKENS + 1, dtype=np.uint64) << np.uint64(7))
@@ -97,9 +99,9 @@ def sketches(docs: DataFrame, size: int, depth: int) -> DataFrame:
 
 
 def _alike(a: str, b: str, least: float) -> Column:
-    """Whether two sketches allow a similarity of ``least``, with four standard deviations to spare."""
+    """Whether two sketches allow a similarity of ``least``, with three standard deviations to spare."""
     agree = least + (1 - least) / 4
-    most = math.floor(TOKENS * (1 - agree) + 4 * math.sqrt(TOKENS * agree * (1 - agree)))
+    most = math.floor(TOKENS * (1 - agree) + 3 * math.sqrt(TOKENS * agree * (1 - agree)))
     return _apart(a, b) <= most
 
 
@@ -111,22 +113,33 @@ def _apart(a: str, b: str) -> Column:
     return sum((word(i) for i in range(1, TOKENS // 32)), word(0))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, least: float) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
+def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, least: float) -> DataFrame:
+    """The pairs of a written table ``pairs(a, b)`` whose full sets are similar enough."""
     percent = round(100 * least)
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for at in range(0, len(left), 200):
-            one, other = (shingle_sets(side.iloc[at:at + 200].tolist(), size) for side in (left, right))
-            for x, y in zip(one, other):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
-
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").where(similar("text_a", "text_b")).select("a", "b")
+    @F.pandas_udf("binary")
+    def full_set(text: pd.Series) -> pd.Series:
+        parts = (text.iloc[at:at + 500].tolist() for at in range(0, len(text), 500))
+        return pd.Series([own.tobytes() for part in parts for own in shingle_sets(part, size)], dtype=object)
+
+    @F.pandas_udf("long")
+    def in_both(one: pd.Series, other: pd.Series) -> pd.Series:
+        out = np.zeros(len(one), dtype=np.int64)
+        for i, (x, y) in enumerate(zip(one, other)):
+            both = np.concatenate([np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)])
+            both.sort()
+            out[i] = np.count_nonzero(both[1:] == both[:-1])
+        return pd.Series(out)
+
+    ends = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    texts = small_join(docs.select("doc_id", "text"), ends, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = written(texts.select("doc_id", full_set("text").alias("shingles")), "full-sets")
+    if (sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) <= BROADCAST_BYTES:
+        sets = F.broadcast(sets)
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
+    joined = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+    both = joined.select("a", "b", (F.length("set_a") / 8 + F.length("set_b") / 8).alias("total"), in_both("set_a", "set_b").alias("both"))
+    return written(both.where(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, least: float = 0.8) -> DataFrame:
@@ -158,18 +171,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, least: float = 0.8) -> DataF
     pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(_alike("bits_a", "bits_b", least))
     pairs = written(pairs.select("a", "b", _apart("bits_a", "bits_b").alias("apart")), "pairs")
 
-    found, groups = _linked(docs, pairs, docs.sparkSession.createDataFrame([], "a long, b long"), size, least)
-    # What large leaves still hold apart: all but the largest group of a leaf against the leaf.
-    large = shared.where(f"n > {SMALL_LEAF}").select("leaf", "doc_id")
-    large = large.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    sizes = large.groupBy("leaf", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf").agg(
-        F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    # Two partners for each document connect nearly all groups: the closest one, and the first one.
+    chosen = pairs.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("closest"), F.min("a").alias("first"))
+    tried = written(chosen.select("b", F.explode(F.array_distinct(F.array("closest", "first"))).alias("a")).select("a", "b"), "tried")
+    found = _confirmed(docs, tried, size, least)
+    groups = written(components(found), "groups")
+
+    # All other pairs that could still connect two groups, and what large leaves hold apart: all but
+    # the largest group of a leaf against the whole leaf.
+    def grouped(df: DataFrame, name: str) -> DataFrame:
+        own = groups.withColumnsRenamed({"id": name, "component": f"group_{name}"})
+        return df.join(own, name, "left").withColumn(f"group_{name}", F.coalesce(f"group_{name}", name))
+
+    rest = grouped(grouped(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"), "a"), "b").where("group_a != group_b")
+    large = grouped(shared.where(f"n > {SMALL_LEAF}").select("leaf", "doc_id"), "doc_id")
+    sizes = large.groupBy("leaf", "group_doc_id").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf").agg(
+        F.max_by("group_doc_id", F.struct("n", "group_doc_id")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     mixed = written(large.join(sizes, "leaf").join(bits, "doc_id"), "mixed-leaves")
-    rest = mixed.where("component != largest").select("leaf", F.col("doc_id").alias("x"), F.col("component").alias("x_group"), F.col("bits").alias("x_bits"))
-    rest = rest.join(mixed, "leaf").where((F.col("component") != F.col("x_group")) & _alike("bits", "x_bits", least))
-    rest = written(rest.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"), _apart("bits", "x_bits").alias("apart"))
-                   .distinct().join(pairs, ["a", "b"], "left_anti"), "pairs")
-    found, _ = _linked(docs, rest, found, size, least)
+    apart = mixed.where("group_doc_id != largest").select(
+        "leaf", F.col("doc_id").alias("x"), F.col("group_doc_id").alias("x_group"), F.col("bits").alias("x_bits"))
+    apart = apart.join(mixed, "leaf").where((F.col("group_doc_id") != F.col("x_group")) & _alike("bits", "x_bits", least))
+    rest = rest.select("a", "b").union(apart.select(F.least("x", "doc_id"), F.greatest("x", "doc_id"))).distinct()
+    rest = written(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
+    found = found.union(_confirmed(docs, rest, size, least))
 
     final = written(components(links.union(found)), "components").withColumnRenamed("id", "doc_id")
     groups = small_join(rows.select("doc_id", "n_shingles"), final, "doc_id", "left")
@@ -178,30 +202,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, least: float = 0.8) -> DataF
                          F.coalesce(group == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, found: DataFrame, size: int, least: float) -> tuple[DataFrame, DataFrame]:
-    """Confirm links among ``pairs(a, b, apart)`` until no untried pair could connect two groups.
-
-    Each turn tries, for every document, its closest untried partner in each
-    other group.  Returns all links and the groups they make.
-    """
-    groups = docs.sparkSession.createDataFrame([], "id long, component long")
-    texts, first = None, True
-    while pairs.take(1):
-        if texts is None:
-            ends = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
-            texts = written(small_join(docs.select("doc_id", "text"), ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "paired-texts")
-        by = ["b"] if first else ["b", "group_a"]
-        nearest = pairs.withColumn("group_a", F.col("a")) if first else pairs
-        tried = written(nearest.groupBy(*by).agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b"), "tried")
-        found = written(found.union(_confirmed(tried, texts, size, least)), "links")
-        groups = written(components(found), "groups")
-        group = lambda name: groups.withColumnsRenamed({"id": name, "component": f"group_{name}"})
-        left = pairs.select("a", "b", "apart").join(tried, ["a", "b"], "left_anti").join(group("a"), "a", "left").join(group("b"), "b", "left")
-        left = left.withColumns({f"group_{x}": F.coalesce(f"group_{x}", x) for x in "ab"})
-        pairs, first = written(left.where("group_a != group_b"), "pairs"), False
-    return found, groups
-
-
 def without_near_duplicates(docs: DataFrame, size: int = 5, least: float = 0.8) -> DataFrame:
     """The rows of ``docs`` but for all of each group except the smallest ``doc_id``."""
     groups = near_duplicates(docs, size, least)
