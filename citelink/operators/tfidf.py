@@ -63,9 +63,10 @@ def paper_documents(papers: DataFrame, terms: TermsFn = word_terms_of_papers) ->
         "paper_id", "pub_year", "title", "authors", "journal",
         F.sha2(F.col("abstract"), 256).alias("abstract_sha"),
     ).agg(F.count(F.lit(1)).alias("copies"))
+    # Hash functions skip nulls; as JSON, a null title with authors differs from a title without.
+    version = F.struct("pub_year", "title", "authors", "journal", "abstract_sha")
     keyed = grouped.withColumn(
-        "record",
-        F.xxhash64("pub_year", "title", "authors", "journal", "abstract_sha"),
+        "record", F.xxhash64(F.to_json(version, {"ignoreNullFields": "false"})),
     ).drop("journal", "abstract_sha")
     return terms(keyed)
 

@@ -1,16 +1,11 @@
 -- uses: paper_documents, paper_word_weights
-WITH papers_doc AS (
-    SELECT d.doc, d.paper_id FROM papers p JOIN paper_documents d
-      ON d.paper_id = p.paper_id AND d.pub_year IS NOT DISTINCT FROM p.pub_year
-     AND d.title IS NOT DISTINCT FROM p.title AND d.authors IS NOT DISTINCT FROM p.authors
-     AND d.journal IS NOT DISTINCT FROM p.journal AND d.abstract IS NOT DISTINCT FROM p.abstract
-), norms AS (
+WITH norms AS (
     SELECT d.doc, coalesce(sqrt(list_sum(list(w.weight * w.weight ORDER BY w.term))), 0.0) AS norm
     FROM paper_documents d LEFT JOIN paper_word_weights w USING (doc) GROUP BY d.doc
 ), rows_ AS (
     SELECT c.src_id, c.dst_id, c.harvested_at, s.doc AS sdoc, t.doc AS ddoc
-    FROM citations c JOIN papers_doc s ON s.paper_id = c.src_id
-    JOIN papers_doc t ON t.paper_id = c.dst_id
+    FROM citations c JOIN paper_documents s ON s.paper_id = c.src_id
+    JOIN paper_documents t ON t.paper_id = c.dst_id
 ), dots AS (
     SELECT a.doc AS sdoc, b.doc AS ddoc, list_sum(list(a.weight * b.weight ORDER BY a.term)) AS dot
     FROM (SELECT DISTINCT sdoc, ddoc FROM rows_) q

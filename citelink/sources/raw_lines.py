@@ -33,11 +33,15 @@ NODE_FIELDS = "paper_id STRING, pub_year STRING, title STRING, authors STRING, j
 # plain space- and tab-delimited lines.
 PAIR_OPTIONS = {"sep": " ", "quote": "\u0000", "mode": "PERMISSIVE"}
 EDGE_OPTIONS = {"sep": "\t", "quote": "\u0000", "mode": "PERMISSIVE"}
-NODE_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true"}
+# An empty unquoted field is null and a quoted one an empty string, so the
+# two read as different values.
+NODE_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true",
+                "nullValue": "\u0000", "emptyValue": ""}
 
 # A quoted node field starts a field and runs to the next lone quote (or
-# to the end of an unterminated record).
-QUOTED_FIELD = r'(^|,)"(?:[^"]|"")*("|$)'
+# to the end of an unterminated record).  Possessive repeats keep the regex
+# engine from going one call deeper with every character of a long field.
+QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+("|$)'
 
 
 def _int(field: Column, type_name: str = "bigint") -> Column:

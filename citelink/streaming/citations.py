@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citelink.operators import model as ML
@@ -146,9 +146,11 @@ def pair_cosine_stream(spark: SparkSession, source: str, out: str, vectors: Data
     """Each arriving citation with the text cosine of its two papers.
 
     ``vectors`` are fixed paper weights (``tfidf.weight_vectors``); each
-    micro-batch is joined to them with the skew-safe batch plan.
+    micro-batch is joined to them with the skew-safe batch plan.  Exact
+    copies of a paper count once; distinct versions each give a row.
     """
     rows = f"{out}/rows"
+    vectors = vectors.withColumn("copies", F.lit(1))
 
     def sink(batch: DataFrame, epoch: int) -> None:
         edges = batch.select("src_id", "dst_id", "harvested_at")
@@ -185,30 +187,41 @@ def scoring_stream(spark: SparkSession, source: str, out: str, model_path: str,
 # ---------------------------------------------------------------- lateness
 
 def late_arrivals(spark: SparkSession, source: str, out: str, delay: str = "1 day",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, chunk_rows: int = 10_000) -> DataFrame:
     """Every citation row with the event-time watermark in force when it
     arrived, and ``late`` when its ``harvested_at`` was already below it.
 
-    The watermark of a micro-batch is the greatest ``harvested_at`` of all
-    earlier micro-batches minus ``delay``, as in Spark's own watermarking.
-    Per-batch maxima are kept in their own small folder per batch id, so a
-    replayed batch sees the same watermark.
+    Rows arrive in the order their files hold them.  The watermark is the
+    greatest ``harvested_at`` of all rows before, in this and in earlier
+    micro-batches, minus ``delay``; the very first row has none.  A
+    micro-batch is cut into chunks of ``chunk_rows`` rows, which are worked on
+    side by side; only their maxima are brought into one order.  Per-batch
+    maxima are kept in their own small folder per batch id, so a replayed
+    batch sees the same watermark.
     """
     rows, marks = f"{out}/rows", f"{out}/marks"
+    before = (Window.unboundedPreceding, -1)
 
     def sink(batch: DataFrame, epoch: int) -> None:
         earlier = _read_batches(spark, marks, "max_time TIMESTAMP").where(
             F.col("batch") < epoch) if _has_batches(spark, marks) else None
-        mark = None if earlier is None else earlier.select(F.max("max_time")).scalar()
-        wm = F.lit(None).cast("timestamp") if mark is None else mark - F.expr(f"INTERVAL {delay}")
-        flagged = batch.select(
-            "src_id", "dst_id", "harvested_at", wm.alias("watermark"),
-            F.coalesce(F.col("harvested_at") < wm, F.lit(False)).alias("late"),
+        mark = F.lit(None if earlier is None else earlier.select(F.max("max_time")).first()[0]).cast("timestamp")
+        batch = batch.withColumn("chunk", F.floor(F.col("place") / chunk_rows))
+        chunks = batch.groupBy("file", "chunk").agg(F.max("harvested_at").alias("top"))
+        chunks = chunks.select("file", "chunk", F.max("top").over(
+            Window.orderBy("file", "chunk").rowsBetween(*before)).alias("chunks_before"))
+        inside = Window.partitionBy("file", "chunk").orderBy("place").rowsBetween(*before)
+        top = F.greatest(mark, "chunks_before", F.max("harvested_at").over(inside))
+        flagged = batch.join(chunks, ["file", "chunk"]).withColumn("watermark", top - F.expr(f"INTERVAL {delay}")).select(
+            "src_id", "dst_id", "harvested_at", "watermark",
+            F.coalesce(F.col("harvested_at") < F.col("watermark"), F.lit(False)).alias("late"),
         )
         write_batch_once(flagged, rows, epoch)
         write_batch_once(batch.agg(F.max("harvested_at").alias("max_time")), marks, epoch)
 
-    drain(citation_stream(spark, source, max_files_per_trigger), f"{out}/checkpoint", sink, "append")
+    arrivals = citation_stream(spark, source, max_files_per_trigger).select(
+        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    drain(arrivals, f"{out}/checkpoint", sink, "append")
     return _read_batches(
         spark, rows, "src_id BIGINT, dst_id BIGINT, harvested_at TIMESTAMP, watermark TIMESTAMP, late BOOLEAN"
     ).drop("batch")
