@@ -36,7 +36,7 @@ class PieceCounter:
     def __init__(self, pieces: list[str]):
         self.next: dict[tuple[int, str], int] = {}
         parent, letter, whole = [0], [""], [False]
-        for piece in pieces:
+        for piece in [*pieces, WORD_END]:
             node = 0
             for c in piece.replace(WORD_END, END):
                 child = self.next.get((node, c))
@@ -47,6 +47,7 @@ class PieceCounter:
                     whole.append(False)
                 node = child
             whole[node] = True
+        bare_end = node  # what is left of a word whose last piece could also go on; it is no piece
         n = len(parent)
         depth = np.zeros(n, dtype=np.int64)
         for node in range(1, n):
@@ -55,7 +56,7 @@ class PieceCounter:
         self.link, self.popped = [-1] * n, [0] * n
         for node in np.argsort(depth, kind="stable")[1:].tolist():
             if whole[node]:
-                self.link[node], self.popped[node] = 0, 1
+                self.link[node], self.popped[node] = 0, int(node != bare_end)
                 continue
             back, popped = self.link[parent[node]], self.popped[parent[node]]
             while back >= 0:
