@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -31,3 +32,14 @@ def components(edges: DataFrame) -> DataFrame:
             roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
         before = now.get
+
+
+def smallest_linked(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``ids`` the smallest one reachable over links between places ``i`` and ``j``; for what one task holds."""
+    group = ids.copy()
+    while True:
+        before = group.copy()
+        np.minimum.at(group, i, group[j])
+        np.minimum.at(group, j, group[i])
+        if (group == before).all():
+            return group

@@ -9,9 +9,11 @@ The depth follows from the number of documents, so leaves stay small
 except for true groups of near copies.
 
 Small leaves are compared exhaustively.  In a large leaf every member is
-first compared with one other; what this leaves apart is then compared
-with all other members.  Bit sketches rule out most pairs, and every link
-is confirmed on the full sets.  Pairs that are already connected are
+first compared with one other.  Large leaves that this doesn't connect
+are merged into crowds where they share members, and each crowd is
+compared in blocks that return only what connects their documents, never
+the pairs.  Bit sketches rule out most pairs of small leaves, and every
+link is confirmed on the full sets.  Pairs that are already connected are
 skipped, as they can't change the groups.
 """
 
@@ -25,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelink.llm.components import components
+from citelink.llm.components import components, smallest_linked
 from citelink.llm.frames import small_join, without_ids, written
 from citelink.llm.words import batches, hashed_words, mix
 
@@ -37,6 +39,8 @@ BACKGROUND = 0.05
 SMALL_LEAF = 16
 #: Full sets of up to so many bytes together are sent to every executor; larger ones are joined by shuffles.
 BROADCAST_BYTES = 32 << 20
+#: A block of a crowd has about so many documents, and so many bytes of full sets, or a single larger one.
+BLOCK, BLOCK_BYTES = 1024, 4 << 20
 TOKENS = 128
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bits array<long>, leaves array<long>"
 _random = mix(np.arange(1, 2 * TOKENS + 1, dtype=np.uint64) << np.uint64(7))
@@ -113,15 +117,21 @@ def _apart(a: str, b: str) -> Column:
     return sum((word(i) for i in range(1, TOKENS // 32)), word(0))
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, least: float) -> DataFrame:
-    """The pairs of a written table ``pairs(a, b)`` whose full sets are similar enough."""
-    percent = round(100 * least)
-
+def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``doc_id, shingles`` for the documents of the written table ``ids(doc_id)``."""
     @F.pandas_udf("binary")
     def full_set(text: pd.Series) -> pd.Series:
         parts = (text.iloc[at:at + 500].tolist() for at in range(0, len(text), 500))
         return pd.Series([own.tobytes() for part in parts for own in shingle_sets(part, size)], dtype=object)
 
+    texts = small_join(docs.select("doc_id", "text"), ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return written(texts.select("doc_id", full_set("text").alias("shingles")), "full-sets")
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, least: float) -> DataFrame:
+    """The pairs of a written table ``pairs(a, b)`` whose full sets are similar enough."""
+    percent = round(100 * least)
+
     @F.pandas_udf("long")
     def in_both(one: pd.Series, other: pd.Series) -> pd.Series:
         out = np.zeros(len(one), dtype=np.int64)
@@ -132,8 +142,7 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, least: float) -> Da
         return pd.Series(out)
 
     ends = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
-    texts = small_join(docs.select("doc_id", "text"), ends, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = written(texts.select("doc_id", full_set("text").alias("shingles")), "full-sets")
+    sets = _full_sets(docs, ends, size)
     if (sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) <= BROADCAST_BYTES:
         sets = F.broadcast(sets)
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
@@ -142,6 +151,64 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, least: float) -> Da
     return written(both.where(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b"), "links")
 
 
+def overlaps(one: list[np.ndarray], two: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many values each set of ``one`` shares with each set of ``two``."""
+    row = np.repeat(np.arange(len(one) + len(two)), [len(s) for s in [*one, *two]])
+    values, column = np.unique(np.concatenate([*one, *two]), return_inverse=True)
+    first = row < len(one)
+    shared = (np.bincount(column[first], minlength=len(values)) > 0) & (np.bincount(column[~first], minlength=len(values)) > 0)
+    keep = shared[column]
+    row, column = row[keep], (np.cumsum(shared) - 1)[column[keep]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out = np.zeros((len(one), len(two)), dtype=np.int64)
+    for at in range(0, int(shared.sum()), columns):
+        a, b = np.searchsorted(column, (at, at + columns))
+        has = np.zeros((len(one) + len(two), columns), dtype=np.float32)
+        has[row[a:b], column[a:b] - at] = 1
+        out += (has[:len(one)] @ has[len(one):].T).astype(np.int64)
+    return out
+
+
+def _crowd_links(docs: DataFrame, leaves: DataFrame, size: int, least: float) -> DataFrame:
+    """``a, b``: enough links to connect what is similar in each leaf of the written table ``leaves(leaf, hub, doc_id, known)``.
+
+    Leaves of one large group share most members, so leaves that lead to the same first document are compared
+    as one crowd.  Documents of the group that is ``known`` to be the largest of a crowd aren't compared with each other.
+    """
+    percent = round(100 * least)
+    lowest = leaves.groupBy("doc_id").agg(F.min("hub").alias("lowest"))
+    crowds = leaves.join(lowest, "doc_id").groupBy("leaf").agg(F.min("lowest").alias("crowd"))
+    members = written(leaves.join(crowds, "leaf").select("crowd", "doc_id", "known").distinct(), "crowds")
+    largest = members.groupBy("crowd", "known").agg(F.count(F.lit(1)).alias("n")).groupBy("crowd").agg(
+        F.max_by("known", F.struct("n", "known")).alias("largest"))
+    sets = members.join(largest, "crowd").join(_full_sets(docs, members.select("doc_id"), size), "doc_id")
+    sets = written(sets.select("crowd", "doc_id", "shingles", (F.col("known") == F.col("largest")).cast("int").alias("old")), "crowd-sets")
+    blocks = lambda old: F.ceil(F.greatest(F.sum(F.when(F.col("old") == old, 1)) / BLOCK, F.sum(
+        F.when(F.col("old") == old, F.length("shingles"))) / BLOCK_BYTES)).cast("int")
+    counts = sets.groupBy("crowd").agg(F.coalesce(blocks(0), F.lit(0)).alias("new_blocks"), blocks(1).alias("old_blocks"))
+    placed = sets.join(counts.where("new_blocks > 0"), "crowd")
+    placed = placed.withColumn("block", F.expr(
+        "int(if(old = 1, new_blocks + pmod(xxhash64(doc_id), old_blocks), pmod(xxhash64(doc_id), new_blocks)))"))
+    placed = placed.withColumn("other", F.explode(F.expr("sequence(0, new_blocks - 1 + if(old = 1, 0, old_blocks))")))
+
+    def compared(frame: pd.DataFrame) -> pd.DataFrame:
+        low, high = int(frame["low"].iat[0]), int(frame["high"].iat[0])
+        ids, block = frame["doc_id"].to_numpy(), frame["block"].to_numpy()
+        own = [np.frombuffer(s, dtype=np.uint64) for s in frame["shingles"]]
+        n = np.array([len(s) for s in own], dtype=np.int64)
+        one, two = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        if not len(one) or not len(two):
+            return pd.DataFrame({"a": ids[:0], "b": ids[:0]})
+        both = overlaps([own[i] for i in one], [own[i] for i in two])
+        i, j = np.nonzero(100 * both >= percent * (n[one][:, None] + n[two] - both))
+        group = smallest_linked(ids, one[i], two[j])
+        return pd.DataFrame({"a": ids[group != ids], "b": group[group != ids]})
+
+    return written(placed.select("crowd", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "shingles")
+                   .groupBy("crowd", "low", "high").applyInPandas(compared, "a long, b long"), "links")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, least: float = 0.8) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``least``.
 
@@ -175,25 +242,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, least: float = 0.8) -> DataF
     chosen = pairs.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("closest"), F.min("a").alias("first"))
     tried = written(chosen.select("b", F.explode(F.array_distinct(F.array("closest", "first"))).alias("a")).select("a", "b"), "tried")
     found = _confirmed(docs, tried, size, least)
-    groups = written(components(found), "groups")
+    # Following the smallest partner twice names nearly all members of a group alike.
+    up = written(found.groupBy("b").agg(F.min("a").alias("a")), "partners")
+    groups = written(up.join(up.toDF("a", "next"), "a", "left").select(
+        F.col("b").alias("id"), F.coalesce("next", "a").alias("component")), "groups")
 
-    # All other pairs that could still connect two groups, and what large leaves hold apart: all but
-    # the largest group of a leaf against the whole leaf.
+    # All other pairs that could still connect two groups, and large leaves that hold several groups.
     def grouped(df: DataFrame, name: str) -> DataFrame:
         own = groups.withColumnsRenamed({"id": name, "component": f"group_{name}"})
         return df.join(own, name, "left").withColumn(f"group_{name}", F.coalesce(f"group_{name}", name))
 
     rest = grouped(grouped(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"), "a"), "b").where("group_a != group_b")
-    large = grouped(shared.where(f"n > {SMALL_LEAF}").select("leaf", "doc_id"), "doc_id")
-    sizes = large.groupBy("leaf", "group_doc_id").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf").agg(
-        F.max_by("group_doc_id", F.struct("n", "group_doc_id")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    mixed = written(large.join(sizes, "leaf").join(bits, "doc_id"), "mixed-leaves")
-    apart = mixed.where("group_doc_id != largest").select(
-        "leaf", F.col("doc_id").alias("x"), F.col("group_doc_id").alias("x_group"), F.col("bits").alias("x_bits"))
-    apart = apart.join(mixed, "leaf").where((F.col("group_doc_id") != F.col("x_group")) & _alike("bits", "x_bits", least))
-    rest = rest.select("a", "b").union(apart.select(F.least("x", "doc_id"), F.greatest("x", "doc_id"))).distinct()
-    rest = written(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
-    found = found.union(_confirmed(docs, rest, size, least))
+    found = found.union(_confirmed(docs, written(rest.select("a", "b"), "pairs"), size, least))
+    large = grouped(shared.where(f"n > {SMALL_LEAF}").select("leaf", "hub", "doc_id"), "doc_id").withColumnRenamed("group_doc_id", "known")
+    mixed = large.groupBy("leaf").agg(F.min("known").alias("one"), F.max("known").alias("other")).where("one != other")
+    found = found.union(_crowd_links(docs, written(large.join(mixed, "leaf", "left_semi"), "mixed-leaves"), size, least))
 
     final = written(components(links.union(found)), "components").withColumnRenamed("id", "doc_id")
     groups = small_join(rows.select("doc_id", "n_shingles"), final, "doc_id", "left")

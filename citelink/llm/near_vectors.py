@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelink.llm.components import components
+from citelink.llm.components import components, smallest_linked
 from citelink.llm.frames import small_join, written
 
 STEP = 2.0
@@ -94,17 +94,11 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.999)
         if low == high:
             i, j = i[i < j], j[i < j]
         links = np.zeros(len(ids), dtype=np.int64)
-        group = ids.copy()
+        group = smallest_linked(ids, i, j)
         new = np.concatenate([(keys[i[a:a + 100_000]] != keys[j[a:a + 100_000]]).all(axis=1) for a in range(0, len(i), 100_000)]
                              or [np.empty(0, dtype=bool)])  # a pair counts in the first table that has it
         np.add.at(links, i[new], n[j[new]])
         np.add.at(links, j[new], n[i[new]])
-        while True:
-            before = group.copy()
-            np.minimum.at(group, i, group[j])
-            np.minimum.at(group, j, group[i])
-            if (group == before).all():
-                break
         found = (links > 0) | (group != ids)
         return pd.DataFrame({"vec_id": ids[found], "links": links[found], "low": group[found]})
 
