@@ -218,3 +218,26 @@ def prediction_match_flags(scored: DataFrame) -> DataFrame:
         pred.alias("prediction"), "label",
         F.when(pred == F.col("label"), F.lit(1)).otherwise(F.lit(0)).alias("equal"),
     )
+
+
+def distribution_by_label(scored: DataFrame, value: str, ranges: int = 10_000) -> DataFrame:
+    """Count, mean, extremes and exact quartiles of ``value`` (0 to 1) for each label.
+
+    A quartile is the least value that enough rows don't exceed.  Equal
+    values are counted first; running counts are taken within each of
+    ``ranges`` short ranges and start from the count of all ranges below, so no
+    task holds all values of a label.
+    """
+    counts = reliable_checkpoint(scored.groupBy("label", F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n"))).withColumn(
+        "range", F.floor(F.col("v") * ranges))
+    label = Window.partitionBy("label")
+    below = counts.groupBy("label", "range").agg(F.sum("n").alias("n")).select(
+        "label", "range", F.sum("n").over(label).alias("pairs"),
+        (F.sum("n").over(label.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("below"))
+    within = Window.partitionBy("label", "range").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    running = counts.withColumn("up_to", F.sum("n").over(within)).join(below, ["label", "range"])
+    quartile = lambda q: F.min(F.when(F.col("below") + F.col("up_to") >= q * F.col("pairs"), F.col("v")))
+    return running.groupBy("label").agg(
+        F.sum("n").alias("pairs"), (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias(f"mean_{value}"), F.min("v").alias(f"min_{value}"),
+        quartile(0.25).alias(f"q25_{value}"), quartile(0.5).alias(f"median_{value}"), quartile(0.75).alias(f"q75_{value}"),
+        F.max("v").alias(f"max_{value}"))

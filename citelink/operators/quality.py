@@ -7,7 +7,7 @@ papers table, so hot ids never gather in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelink.operators.joins import collapse_repeats, skew_join
@@ -137,3 +137,36 @@ def pair_problems(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     stacked = F.expr("stack({}, {})".format(
         len(PAIR_PROBLEMS), ", ".join(f"'{p}', CAST(coalesce({p}, 0) AS BIGINT)" for p in PAIR_PROBLEMS)))
     return wide.select(stacked.alias("problem", "rows"))
+
+
+def cited_shares(edges: DataFrame) -> DataFrame:
+    """``dst_id, rank, harvest_rows, share``: how many of all ``edges`` rows each cited paper holds.
+
+    Papers with equal counts share a rank.  Only the distinct counts are put
+    in one order; ``k`` of them need at least ``k * k / 2`` rows, so they
+    stay few.
+    """
+    total = edges.select(F.count(F.lit(1))).scalar()
+    held = edges.where("dst_id is not null").groupBy("dst_id").agg(F.count(F.lit(1)).alias("harvest_rows"))
+    higher = Window.orderBy(F.desc("harvest_rows")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = held.groupBy("harvest_rows").agg(F.count(F.lit(1)).alias("papers")).select(
+        "harvest_rows", (F.lit(1) + F.coalesce(F.sum("papers").over(higher), F.lit(0))).alias("rank"))
+    return held.join(ranks, "harvest_rows").select("dst_id", "rank", "harvest_rows", (F.col("harvest_rows") / total).alias("share"))
+
+
+def text_coverage(papers: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Whether each ``papers`` row has a year, a title and authors, and the share of ``pairs`` with usable text at both ends.
+
+    An end is usable when one row of its paper has all three.  The share is
+    null without pairs.
+    """
+    filled = lambda name: F.coalesce(F.col(name).rlike(r"(?U)\S"), F.lit(False))
+    rows = papers.select("paper_id", F.col("pub_year").isNotNull().alias("has_year"), filled("title").alias("has_title"),
+                         filled("authors").alias("has_authors"))
+    usable = rows.where("has_year and has_title and has_authors").select("paper_id").distinct()
+    counted = pairs.groupBy("src_id", "dst_id").agg(F.count(F.lit(1)).alias("n"))
+    for end in ("dst_id", "src_id"):
+        counted = skew_join(counted, usable.withColumnRenamed("paper_id", end), [end])
+    total = pairs.select(F.count(F.lit(1))).scalar()
+    share = counted.select(F.coalesce(F.sum("n"), F.lit(0))).scalar() / F.nullif(total, F.lit(0))
+    return rows.withColumn("usable_pair_share", share)

@@ -27,6 +27,11 @@ def rule_scored_of(cosine: DataFrame, threshold: float = RULE_THRESHOLD) -> Data
     )
 
 
+def pair_cosine_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of the text cosine of linked and unlinked pairs, to check that it tells them apart."""
+    return M.distribution_by_label(features.labeled_pair_cosine(spark, folder), "cosine")
+
+
 def rule_scored_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled pairs scored by a fixed rule on their text cosine."""
     cos = features.labeled_cosine_of(tables.pair_labels(spark, folder), tables.papers(spark, folder))

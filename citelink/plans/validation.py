@@ -49,6 +49,16 @@ def cited_paper_counts(spark: SparkSession, folder: str) -> DataFrame:
     return Q.cited_counts(tables.citations(spark, folder))
 
 
+def cited_paper_hot_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of all citation rows held by each cited paper, to size the salting of joins on the cited end."""
+    return Q.cited_shares(tables.citations(spark, folder))
+
+
+def paper_text_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which papers rows have a year, a title and authors, and the share of labelled pairs with text at both ends."""
+    return Q.text_coverage(tables.papers(spark, folder), tables.pair_labels(spark, folder))
+
+
 def paper_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Paper ids held by two or more papers rows, with versions and differing columns."""
     return Q.paper_versions(tables.papers(spark, folder)).where(F.col("rows") > 1)
