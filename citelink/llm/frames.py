@@ -15,14 +15,14 @@ def table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
+def written(df: DataFrame, job: str, **options: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     What follows starts from the files, so a lost executor never makes
-    Spark repeat the work before them.
+    Spark repeat the work before them.  ``options`` are those of the writer.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
