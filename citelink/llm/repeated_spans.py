@@ -7,7 +7,9 @@ one aggregate by hash; the first one, by ``doc_id`` and place, stays, and
 sentences that any other one covers are removed.
 
 Sentences end at a full stop, question or exclamation mark before white
-space, or at a line break; longer ones are cut every ``LONGEST`` words.
+space, or at a line break.  Those of more than ``LONGEST`` words are cut
+before the word with the smallest hash of every ``WINDOW`` words in a row, so
+a passage is cut alike wherever it stands in a sentence.
 """
 
 from __future__ import annotations
@@ -23,6 +25,20 @@ from citelink.llm.frames import free_name, small_join, written
 from citelink.llm.words import BASE, INVERSE, batches, hashed_words, mix, power
 
 LONGEST = 12
+#: Cuts are at most so far apart, and so many words at each end of a passage may stay.
+WINDOW = 8
+
+
+def _cuts(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Where long sentences are cut, given the hash of each word and whether it begins a sentence."""
+    start = np.flatnonzero(begins)
+    length = np.diff(np.append(start, len(hashes)))
+    left = np.repeat(start + length, length) - np.arange(len(hashes))  # words to the end of the sentence
+    window = np.flatnonzero((np.repeat(length, length) > LONGEST) & (left >= WINDOW))
+    smallest = window
+    for i in range(1, WINDOW):
+        smallest = np.where(hashes[window + i] <= hashes[smallest], window + i, smallest)
+    return smallest
 
 
 def spans(texts: list[str | None], sentences: int, least_words: int) -> tuple[np.ndarray, ...]:
@@ -37,8 +53,7 @@ def spans(texts: list[str | None], sentences: int, least_words: int) -> tuple[np
     ends[:-1] |= (lines[words.starts[1:]] > lines[words.ends[:-1]]) | (text[1:] != text[:-1])
     ends[-1] = True
     begins = np.concatenate(([True], ends[:-1]))
-    at = np.arange(n)
-    begins |= (at - np.maximum.accumulate(np.where(begins, at, 0))) % LONGEST == 0
+    begins[_cuts(words.hashes, begins)] = True
     start = np.flatnonzero(begins)  # of each sentence
     stop = np.append(start[1:], n)
     i = np.arange(len(start))
