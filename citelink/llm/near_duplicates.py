@@ -103,9 +103,9 @@ def sketches(docs: DataFrame, size: int, depth: int) -> DataFrame:
 
 
 def _alike(a: str, b: str, least: float) -> Column:
-    """Whether two sketches allow a similarity of ``least``, with three standard deviations to spare."""
+    """Whether two sketches allow a similarity of ``least``, with five standard deviations to spare."""
     agree = least + (1 - least) / 4
-    most = math.floor(TOKENS * (1 - agree) + 3 * math.sqrt(TOKENS * agree * (1 - agree)))
+    most = math.floor(TOKENS * (1 - agree) + 5 * math.sqrt(TOKENS * agree * (1 - agree)))
     return _apart(a, b) <= most
 
 

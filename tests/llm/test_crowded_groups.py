@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from citelink.llm.near_duplicates import near_duplicates, overlaps, shingle_sets
+from citelink.llm.near_duplicates import _alike, near_duplicates, overlaps, shingle_sets
 
 
 def test_overlaps_counts_shared_values():
@@ -12,6 +12,12 @@ def test_overlaps_counts_shared_values():
     assert found.tolist() == [[len(np.intersect1d(a, b)) for b in sets[3:]] for a in sets[:3]]
 
 
+def test_sketches_rule_out_only_pairs_far_from_the_target(spark):
+    bits = lambda n: [sum(1 << 2 * i for i in range(min(max(n - at, 0), 32))) for at in range(0, 128, 32)]
+    rows = spark.createDataFrame([(n, bits(0), bits(n)) for n in (0, 19, 35, 60)], "n int, a array<long>, b array<long>")
+    assert sorted(r["n"] for r in rows.where(_alike("a", "b", 0.8)).collect()) == [0, 19, 35]  # 19 are expected at 0.8
+
+
 def test_crowded_group_matches_brute_force(spark):
     random = np.random.default_rng(5)
     base = [f"word{i}" for i in range(100)]
