@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelink.llm import (decontaminate, licenses, main_text, near_duplicates, near_vectors, packing, quality, repeated_spans,
+from citelink.llm import (decontaminate, lexical_search, licenses, main_text, mixing, near_duplicates, near_vectors, packing, quality, repeated_spans,
                           token_counts, token_files, tokens)
 from citelink.llm.frames import table, written
 from citelink.session import run_folder
@@ -71,3 +71,21 @@ def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract(table(spark, folder, "pages"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes from each document, with sources weighing 3, 1 and 2 in turn.
+
+    Documents judged good are likelier to be taken than others of their source, bad or toxic ones less likely.
+    """
+    docs = table(spark, folder, "documents")
+    docs = written(docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size")), "document-sizes")
+    fine = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    judged = table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.when(fine, 1.25).otherwise(0.5)).alias("preference"))
+    mixed = mixing.mix(docs.join(judged, "doc_id", "left"), mixing.repeated_weights(docs, (3, 1, 2)), share=1.5, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), best=50)
