@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -19,9 +20,29 @@ from citelink.llm.words import hashed_words
 KEPT_WORDS = 1_000_000
 #: Lower-case words that normalising leaves alone.
 PLAIN = re.compile("[a-zà-öø-ÿ]+")
+#: Characters that are encoded at a time; longer texts are cut at white space, which no piece reaches across.
+AT_ONCE = 1_000_000
+SPACE = re.compile("[ \t-\r]")
 _FULL_STOP, _COMMA = 46, 44
 
 
+def _lots(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
+    """Parts of the texts in order, about ``AT_ONCE`` characters each time, with the number of the text that each is from."""
+    owners, parts, size = [], [], 0
+    for i, text in enumerate(texts):
+        text, at = text or "", 0
+        while at < len(text):
+            space = SPACE.search(text, at + AT_ONCE - size) if len(text) - at > AT_ONCE - size else None
+            end = space.start() if space else len(text)
+            owners.append(i)
+            parts.append(text[at:end])
+            at, size = end, size + end - at
+            if size >= AT_ONCE:
+                yield owners, parts
+                owners, parts, size = [], [], 0
+    yield owners, parts
+
+
 class WordEncoder:
     """Encodes lists of texts; ``definition`` is the text of a tokenizer file."""
 
@@ -81,6 +102,14 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids start (one entry more than texts)."""
+        ids, counts = [np.empty(0, dtype=np.uint32)], np.zeros(len(texts), dtype=np.int64)
+        for owners, parts in _lots(texts):
+            found, at = self._encode(parts)
+            ids.append(found)
+            np.add.at(counts, owners, np.diff(at))
+        return np.concatenate(ids), np.concatenate(([0], np.cumsum(counts)))
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = hashed_words(texts, cut=(_FULL_STOP, _COMMA))
         distinct, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
         if len(self._hashes) + len(distinct) > KEPT_WORDS:

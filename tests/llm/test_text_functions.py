@@ -30,8 +30,10 @@ def test_word_hashes_follow_words():
     assert len(set(found.hashes.tolist())) == 3
 
 
-def test_encoder_gives_the_ids_of_whole_texts(definition, monkeypatch):
+@pytest.mark.parametrize("at_once", [7, 1_000_000])
+def test_encoder_gives_the_ids_of_whole_texts(definition, monkeypatch, at_once):
     monkeypatch.setattr(tokens, "KEPT_WORDS", 20)  # so that it forgets between the calls
+    monkeypatch.setattr(tokens, "AT_ONCE", at_once)
     own = tokens.WordEncoder(definition)
     for texts in (ODD, ODD[::-1], [None], []):
         ids, at = own.encode(texts)
