@@ -7,7 +7,7 @@ papers table, so hot ids never gather in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelink.operators.joins import collapse_repeats, skew_join
@@ -85,19 +85,23 @@ def paper_versions(papers: DataFrame) -> DataFrame:
     )
 
 
+def has_text(name: str) -> Column:
+    """Whether the column isn't null and holds more than white space of any kind."""
+    return F.coalesce(F.col(name).rlike(r"(?U)\S"), F.lit(False))
+
+
 def paper_problems(papers: DataFrame, first_year: int = 1992, last_year: int = 2003) -> DataFrame:
     """One row per (papers row, problem) for the problems that make a
     record unusable for text comparison."""
     conflicted = paper_versions(papers).where(F.col("versions") > 1).select(
         "paper_id", F.lit(True).alias("__conflict"))
-    blank = r"^\s*$"
     y = F.col("pub_year")
     flagged = papers.join(conflicted, "paper_id", "left")
     problems = F.array(
         F.when(y.isNull(), F.lit("no_year")),
         F.when(y.isNotNull() & ((y < first_year) | (y > last_year)), F.lit("bad_year")),
-        F.when(F.col("title").isNull() | F.col("title").rlike(blank), F.lit("no_title")),
-        F.when(F.col("authors").isNull() | F.col("authors").rlike(blank), F.lit("no_authors")),
+        F.when(~has_text("title"), F.lit("no_title")),
+        F.when(~has_text("authors"), F.lit("no_authors")),
         F.when(F.col("__conflict"), F.lit("conflicting_id")),
     )
     return flagged.select(
@@ -160,9 +164,8 @@ def text_coverage(papers: DataFrame, pairs: DataFrame) -> DataFrame:
     An end is usable when one row of its paper has all three.  The share is
     null without pairs.
     """
-    filled = lambda name: F.coalesce(F.col(name).rlike(r"(?U)\S"), F.lit(False))
-    rows = papers.select("paper_id", F.col("pub_year").isNotNull().alias("has_year"), filled("title").alias("has_title"),
-                         filled("authors").alias("has_authors"))
+    rows = papers.select("paper_id", F.col("pub_year").isNotNull().alias("has_year"), has_text("title").alias("has_title"),
+                         has_text("authors").alias("has_authors"))
     usable = rows.where("has_year and has_title and has_authors").select("paper_id").distinct()
     counted = pairs.groupBy("src_id", "dst_id").agg(F.count(F.lit(1)).alias("n"))
     for end in ("dst_id", "src_id"):

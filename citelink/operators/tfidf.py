@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from citelink.functions import text as T
 from citelink.operators.joins import skew_join
 from citelink.operators.pairs import join_ends
+from citelink.session import reliable_checkpoint
 
 RECORD_KEY = ["paper_id", "record"]
 
@@ -95,15 +96,22 @@ def term_idf(docs: DataFrame, tf: DataFrame | None = None) -> DataFrame:
     )
 
 
-def tfidf_weights(docs: DataFrame) -> DataFrame:
-    """Long weights: ``paper_id, record, term, tf, weight`` (zeros kept)."""
-    tf = term_frequencies(docs)
-    idf = term_idf(docs, tf)
+def weighted(tf: DataFrame, idf: DataFrame) -> DataFrame:
+    """Long weights ``paper_id, record, term, tf, weight`` from term counts and an IDF table; terms without an IDF are left out."""
     return skew_join(tf, idf.select("term", "idf"), ["term"]).select(
         *RECORD_KEY, "term", "tf", (F.col("tf") * F.col("idf")).alias("weight")
     )
 
 
+def tfidf_weights(docs: DataFrame) -> DataFrame:
+    """Long weights: ``paper_id, record, term, tf, weight`` (zeros kept).
+
+    The term counts are written once; the IDF, the hot terms and the weights all read them there.
+    """
+    tf = reliable_checkpoint(term_frequencies(docs))
+    return weighted(tf, term_idf(docs, tf))
+
+
 def weight_vectors(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """One row per document: ``paper_id, record, copies, vec, norm``.
 

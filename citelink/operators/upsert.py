@@ -1,12 +1,12 @@
 """Keyed tables that take batches as upserts, exactly once per batch.
 
-A ``KeyedTable`` lives in one folder as numbered versions.  Version n
-holds the whole table (``data``) and the ids of every batch merged so far
-(``batches``); it counts only once its ``batches`` part is committed.
-Merging a batch writes version n + 1 from version n and the batch, so a
-stop at any point leaves the last committed version intact, and a batch
-whose id is already recorded is skipped: rerunning a batch, or resuming
-a stream after a stop, never counts it twice.
+A ``KeyedTable`` lives in one folder and spreads its rows over buckets by
+key.  Merging a batch reads and rewrites only the buckets that the batch
+has rows for.  Version n of the table is a small list of which folder holds each
+bucket, with the ids of all batches merged so far; it counts only once
+that list is committed.  So a stop at any point leaves the last committed
+version intact, and a batch whose id is already recorded is skipped:
+rerunning a batch, or resuming a stream after a stop, never counts it twice.
 
 The merge itself is a Spark aggregate over ``current UNION batch`` keyed
 by the table key, so it is distributed like any other group-by.
@@ -14,51 +14,57 @@ by the table key, so it is distributed like any other group-by.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MergeFn = Callable[[DataFrame], DataFrame]
+BUCKET = "__bucket"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    """``buckets`` should let each of them fit into a few files; ``by`` names the key columns that decide the bucket."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int = 16, by: Sequence[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.buckets = buckets
+        self.by = list(by or key)
 
-    # -- folder bookkeeping through the Hadoop file system of the session
-    def _fs(self):
+    def versions(self) -> list[str]:
+        """The names of the committed versions in order, through the Hadoop file system of the session."""
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-    def versions(self) -> list[int]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/versions")
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(root):
             return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}/batches/_SUCCESS")
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(done):
-                out.append(int(name[1:]))
-        return sorted(out)
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        return sorted(n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/versions/{n}/_SUCCESS")))
 
-    def _dir(self, version: int) -> str:
-        return f"{self.path}/v{version:08d}"
+    def _state(self) -> tuple[int, dict[int, str], set[str]]:
+        """The last version, the folder of each bucket, and the merged batches."""
+        versions = self.versions()
+        if not versions:
+            return 0, {}, set()
+        rows = self.spark.read.parquet(f"{self.path}/versions/{versions[-1]}").collect()  # buckets and batch ids
+        folders = {r["bucket"]: f"{self.path}/data/{r['folder']}/{BUCKET}={r['bucket']}" for r in rows if r["bucket"] is not None}
+        return int(versions[-1].split("-")[0]), folders, {r["batch_id"] for r in rows if r["batch_id"] is not None}
+
+    def _rows(self, folders: list[str]) -> DataFrame | None:
+        return self.spark.read.parquet(*folders) if folders else None
 
     def read(self) -> DataFrame | None:
-        vs = self.versions()
-        return self.spark.read.parquet(f"{self._dir(vs[-1])}/data") if vs else None
+        """The whole table; None before the first batch with rows."""
+        return self._rows(sorted(self._state()[1].values()))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.by), F.lit(self.buckets)).cast("int").alias(BUCKET)
 
     def batches(self) -> set[str]:
-        vs = self.versions()
-        if not vs:
-            return set()
-        return {r[0] for r in self.spark.read.parquet(f"{self._dir(vs[-1])}/batches").collect()}
+        return self._state()[2]
 
     def merge(self, batch_id: str, batch: DataFrame, combine: MergeFn) -> bool:
         """Merge ``batch`` under ``batch_id``; False when it was merged before.
@@ -66,17 +72,20 @@ class KeyedTable:
         ``combine`` receives ``current UNION batch`` (batch rows already in
         table form) and returns one row per key.
         """
-        vs = self.versions()
-        done = self.batches()
+        version, folders, done = self._state()
         if batch_id in done:
             return False
-        current = self.read()
-        union = batch if current is None else current.unionByName(batch)
-        nxt = (vs[-1] + 1) if vs else 1
-        combine(union).write.mode("overwrite").parquet(f"{self._dir(nxt)}/data")
-        ids = sorted(done | {batch_id})
-        self.spark.createDataFrame([(i,) for i in ids], "batch_id STRING").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{self._dir(nxt)}/batches")
+        # A name of its own, as a merge that was stopped may have left files.
+        name = f"{version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        touched = [r[0] for r in batch.select(self._bucket()).distinct().collect()]  # bucket numbers
+        if touched:
+            current = self._rows(sorted(folders[b] for b in touched if b in folders))
+            merged = combine(batch if current is None else current.unionByName(batch))
+            merged.select("*", self._bucket()).hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{self.path}/data/{name}")
+            folders |= {b: f"{self.path}/data/{name}/{BUCKET}={b}" for b in touched}
+        rows = [(b, f.split("/")[-2], None) for b, f in folders.items()] + [(None, None, i) for i in sorted(done | {batch_id})]
+        self.spark.createDataFrame(rows, "bucket INT, folder STRING, batch_id STRING").coalesce(1) \
+            .write.parquet(f"{self.path}/versions/{name}")
         return True
 
 

@@ -79,9 +79,7 @@ def validate_papers(papers: DataFrame, out: str) -> DataFrame:
     conflict_ids = Q.paper_versions(papers).where(F.col("versions") > 1).select("paper_id")
     clean = (
         papers.join(conflict_ids, "paper_id", "left_anti")
-        .where(F.col("pub_year").between(1992, 2003)
-               & F.col("title").isNotNull() & ~F.col("title").rlike(r"^\s*$")
-               & F.col("authors").isNotNull() & ~F.col("authors").rlike(r"^\s*$"))
+        .where(F.col("pub_year").between(1992, 2003) & Q.has_text("title") & Q.has_text("authors"))
     )
     clean.write.mode("overwrite").parquet(f"{out}/clean")
     return papers.sparkSession.read.parquet(f"{out}/flagged")

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from citelink.sources.tables import PAPERS_SCHEMA
 
-INTEGER = r"^[0-9]+$"
-DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+# ``\z`` is the very end; ``$`` would let a line break follow.
+INTEGER = r"^[0-9]+\z"
+DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Field layouts, declared as strings and converted field by field.
 PAIR_FIELDS = "src_id STRING, dst_id STRING, label STRING"
@@ -128,7 +129,7 @@ def malformed_reason() -> Column:
     label = pair.getField("label")
     bad_label = (kind == "pair") & (label.isNull() | ~label.rlike(DECIMAL))
     year = node.getField("pub_year")
-    bad_year = (kind == "node") & year.isNotNull() & ~year.rlike(INTEGER)
+    bad_year = (kind == "node") & (year != "") & ~year.rlike(INTEGER)
     reason = (
         F.when(line == "", "empty")
         .when(_field_count(kind, line) != expected, "field_count")

@@ -86,3 +86,20 @@ def test_ingest_counts(spark, tmp_path):
     assert counts["node"] == (6, 0, 6, 4, 2)
     typed = spark.read.parquet(str(tmp_path / "out" / "papers"))
     assert sorted(r.line_id for r in typed.collect()) == [17, 21]
+
+
+def test_line_breaks_after_a_number_make_it_unreadable(spark):
+    rows = [(1, "pair", "1 2 1\r"), (2, "edge", "12\t34\r"), (3, "node", '5,"1997\n",t,a,j,b'), (4, "node", '5,"",t,a,j,b'), (5, "edge", "12\t34")]
+    df = spark.createDataFrame(rows, "line_id BIGINT, kind STRING, line STRING")
+    assert [tuple(r)[1:] for r in R.parse_pairs(df).collect()] == [(1, 2, None)]
+    assert {r.line_id: (r.src_id, r.dst_id) for r in R.parse_edges(df).collect()} == {2: (12, None), 5: (12, 34)}
+    assert {r.line_id: r.pub_year for r in R.parse_nodes(df).collect()} == {3: None, 4: None}
+    assert {r.line_id: r.reason for r in R.malformed_lines(df).collect()} == {1: "bad_label", 2: "bad_id", 3: "bad_year"}
+
+
+def test_titles_of_any_white_space_are_missing(spark):
+    from citelink.operators.quality import paper_problems
+
+    papers = spark.createDataFrame([(1, 2000, "  ", "a", None, None), (2, 2000, "x", "\t\u0085", None, None), (3, 2000, "x", "y", None, None)],
+                                   "paper_id BIGINT, pub_year INT, title STRING, authors STRING, journal STRING, abstract STRING")
+    assert sorted((r.paper_id, r.problem) for r in paper_problems(papers).collect()) == [(1, "no_title"), (2, "no_authors")]

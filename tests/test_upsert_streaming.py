@@ -88,3 +88,45 @@ def test_daily_counts_stream(spark, tmp_path):
     assert got[T0 + timedelta(days=3)] == (2, 1, 2)
     assert got[T0 + timedelta(days=60)] == (2, 2, 1)
     assert sum(v[0] for v in got.values()) == cites.count()
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    table = U.KeyedTable(spark, str(tmp_path / "t"), U.EDGE_KEY)
+    U.merge_citations(table, "one", spark.range(200).selectExpr("id AS src_id", "id AS dst_id", "timestamp_seconds(id) AS harvested_at"))
+    before = table._state()[1]
+    U.merge_citations(table, "two", made_up_citations(spark).where("src_id = 1"))
+    after = table._state()[1]
+    assert len(before) > 8 and sum(before[b] != after[b] for b in before) == 1
+    assert table.read().count() == 201
+    U.merge_citations(table, "none", made_up_citations(spark).limit(0))
+    assert table._state()[1] == after and table.batches() == {"one", "two", "none"}
+
+
+def test_days_are_emitted_once_and_bursts_join(spark, tmp_path):
+    """Three arrivals, the last one up to 29 days late; every step is a restart."""
+    at = lambda *rows: [(a, b, T0 + timedelta(days=d, hours=h)) for a, b, d, h in rows]
+    arrivals = [at((1, 2, 0, 1), (3, 2, 0, 1), (1, 2, 7, 1), (1, 2, 20, 0), (9, None, 20, 0)),
+                at((5, 2, 34, 0), (5, 6, 60, 0), (5, 6, 40, 3)),
+                at((7, 2, 31, 0), (7, 2, 41, 0), (7, 2, 48, 1), (7, 6, 47, 3), (7, 6, 53, 5))]
+    src = tmp_path / "src"
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, CITATIONS_SCHEMA).coalesce(1).write.parquet(str(src / f"part{i}"))
+        if i != 1:  # one run takes two arrivals
+            counts = S.daily_counts(spark, str(src / "*"), str(tmp_path / "days"), 1).collect()
+            bursts = S.citation_bursts(spark, str(src / "*"), str(tmp_path / "bursts"), 1).collect()
+    every = [r for rows in arrivals for r in rows]
+    days = {}
+    for a, b, t in every:
+        days.setdefault(t.replace(hour=0), []).append((a, b))
+    assert sorted(map(tuple, counts)) == sorted((d, len(r), len({x for x in r if x[1]}), len({x[0] for x in r})) for d, r in days.items())
+    closed = spark.read.parquet(str(tmp_path / "days" / "days")).collect()
+    assert len({r.day_start for r in closed}) == len(closed) > 0
+    want = []
+    for paper in (2, 6):
+        group = []
+        for t, a in sorted((t, a) for a, b, t in every if b == paper) + [(datetime.max, None)]:
+            if group and t - group[-1][0] > timedelta(days=7):
+                want.append((paper, group[0][0], group[-1][0], len(group), len({x for _, x in group})))
+                group = []
+            group.append((t, a))
+    assert sorted(map(tuple, bursts)) == want and len(want) > 3
