@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelink.llm import decontaminate, near_duplicates, packing, quality, repeated_spans, tokens
-from citelink.llm.frames import table, without_ids, written
+from citelink.llm.frames import free_disk, table, without_ids, written
 
 SEQUENCE_LENGTH = 2048
 
@@ -63,4 +63,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     for name, stage in STAGES[:-1]:
         docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
+        free_disk(spark)
     return STAGES[-1][1](spark, docs, folder)
