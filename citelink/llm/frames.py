@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,16 +26,6 @@ def written(df: DataFrame, job: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def free_disk(spark) -> None:
-    """Let Spark delete the shuffle files of finished steps now.
-
-    It deletes them once the driver has forgotten the steps' DataFrames,
-    which may otherwise take until the end of the job.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def small_join(big: DataFrame, small: DataFrame, on, how: str, rows: int | None = None) -> DataFrame:
     """Join wide rows with a narrow table, moving the wide rows only if need be.
 
