@@ -9,6 +9,8 @@ from citelink.session import run_folder
 
 #: A table of at most this many short rows may be sent to every executor (about 16 MB).
 BROADCAST_ROWS = 500_000
+#: Spark hands rows to Python in batches of up to 64 MB; texts grow several times while they are worked on.
+_BATCH, _BATCH_DEFAULT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "8388608b"
 
 
 def table(spark, folder: str, name: str) -> DataFrame:
@@ -20,9 +22,17 @@ def written(df: DataFrame, job: str, **options: str) -> DataFrame:
 
     What follows starts from the files, so a lost executor never makes
     Spark repeat the work before them.  ``options`` are those of the writer.
+    Meanwhile Python workers get smaller batches, unless the session has a size of its own.
     """
-    path = run_folder(df.sparkSession, job)
-    df.write.options(**options).parquet(path)
+    path, conf = run_folder(df.sparkSession, job), df.sparkSession.conf
+    default = conf.get(_BATCH, None) == _BATCH_DEFAULT
+    if default:
+        conf.set(_BATCH, _BATCH_BYTES)
+    try:
+        df.write.options(**options).parquet(path)
+    finally:
+        if default:
+            conf.unset(_BATCH)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

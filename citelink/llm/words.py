@@ -9,9 +9,11 @@ machine.
 
 from __future__ import annotations
 
+import ctypes
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -82,11 +84,20 @@ def hashed_words(texts: list[str | None], cut: tuple[int, ...] = ()) -> Words:
     return Words(hashes, starts, ends, np.searchsorted(starts, at), data, marks)
 
 
-def batches(frame, most: int = 4_000_000, text: str = "text"):
-    """Cut a pandas frame into runs of rows with about ``most`` characters of text."""
+def release_memory() -> None:
+    """Return freed memory to the system; Spark keeps Python workers for later tasks, which would otherwise hold on to it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def batches(frame, most: int = 1_000_000, text: str = "text"):
+    """Cut a pandas frame into runs of rows with about ``most`` characters of text, and release memory after the last."""
     if not len(frame):
         return
     size = frame[text].str.len().fillna(0).to_numpy().cumsum() // most
     cuts = [0, *(np.flatnonzero(np.diff(size)) + 1), len(frame)]
     for a, b in zip(cuts, cuts[1:]):
         yield frame.iloc[a:b]
+    release_memory()
