@@ -62,6 +62,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int | N
                     "doc_id": some["doc_id"].astype("Int64").array[doc], "piece": piece, "start": start,
                     "length": length, "part": part, "nth": nth,
                     "ids": [data[a:b] for a, b in zip(first.tolist(), (first + 4 * length).tolist())]})
+        del encoder
+        tokens.forget()
 
     return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
 

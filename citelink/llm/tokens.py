@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from citelink.llm.words import hashed_words
+from citelink.llm.words import hashed_words, release_memory
 
 #: Distinct words that a worker remembers; when there are more, it forgets those that its last texts lack.
 KEPT_WORDS = 1_000_000
@@ -154,6 +154,12 @@ def encoder(definition: str) -> WordEncoder:
     return _encoders[definition]
 
 
+def forget() -> None:
+    """Drop this worker's encoders; it may go on with tasks that need the memory."""
+    _encoders.clear()
+    release_memory()
+
+
 def definition(path: str) -> str:
     """The text of a tokenizer file, read where the job starts, so executors need no such file."""
     with open(path, encoding="utf-8") as file:
