@@ -4,16 +4,20 @@ Unit vectors are projected on random Gaussian directions and the values
 cut into steps of ``STEP``; several steps together name a bucket, and
 several tables of buckets give the wanted recall.  Within a bucket all
 vectors are compared by exact cosines in double precision, in blocks, so
-that a large bucket is spread over many tasks.  Tasks return sums and
-groups, never the pairs.
+that a large bucket is spread over many tasks.  Each task reads its buckets
+one after the other, many at a time.  Tasks return sums and groups, never
+the pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +44,45 @@ def tables_for(rows: int, least: float, recall: float) -> tuple[int, int]:
     return steps, math.ceil(math.log(1 - recall) / math.log(1 - near ** steps))
 
 
+def _columns(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    return [rows[name].to_numpy() for name in names]
+
+
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a column of lists in a row, and where each list starts and ends."""
+    column = column.combine_chunks()
+    column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pc.list_value_length(column).to_numpy())])
+
+
+def _links(rows: pa.Table, starts: np.ndarray, least: float) -> pa.RecordBatch:
+    """``vec_id, links, low`` of all linked vectors in the runs of ``rows`` that begin at ``starts``."""
+    ids, n, block, table, low, high = _columns(rows, "vec_id", "n", "block", "table", "low", "high")
+    (values, at), (keys, _) = _lists(rows["embedding"]), _lists(rows["keys"])
+    keys = keys.reshape(len(ids), -1)
+    found = [(ids[:0], n[:0], ids[:0])]
+    for a, b in zip(starts, [*starts[1:], len(ids)]):
+        x = values[at[a]:at[b]].reshape(b - a, -1)
+        if low[a] == high[a]:
+            i, j = np.nonzero(np.triu(x @ x.T >= least, 1))
+        else:
+            one, two = np.flatnonzero(block[a:b] == low[a]), np.flatnonzero(block[a:b] == high[a])
+            i, j = np.nonzero(x[one] @ x[two].T >= least)
+            i, j = one[i], two[j]
+        if not len(i):
+            continue
+        earlier = keys[a:b, :table[a]]
+        new = np.concatenate([(earlier[i[c:c + 100_000]] != earlier[j[c:c + 100_000]]).all(axis=1)
+                              for c in range(0, len(i), 100_000)])  # a pair counts in the first table that has it
+        links = np.zeros(b - a, dtype=np.int64)
+        np.add.at(links, i[new], n[a:b][j[new]])
+        np.add.at(links, j[new], n[a:b][i[new]])
+        group = smallest_linked(ids[a:b], i, j)
+        linked = (links > 0) | (group != ids[a:b])
+        found.append((ids[a:b][linked], links[linked], group[linked]))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*found)], ["vec_id", "links", "low"])
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.999) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least``.
 
@@ -56,7 +99,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.999)
     usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & fine)
     same = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("n"))
     same = written(same.withColumn("size", F.size("embedding")), "distinct-vectors")
-    steps, tables = tables_for(same.count(), least, recall)
+    # Buckets hold vectors of one label, so the largest label tells how narrow they must be.
+    most = same.groupBy("label", "size").agg(F.count(F.lit(1)).alias("rows")).agg(F.max("rows")).first()[0]
+    steps, tables = tables_for(most or 0, least, recall)
 
     def hashed(frames):
         for frame in frames:
@@ -83,27 +128,28 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.999)
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
-    def compared(frame: pd.DataFrame) -> pd.DataFrame:
-        table, low, high = (int(frame[c].iat[0]) for c in ("table", "low", "high"))
-        ids, n = frame["vec_id"].to_numpy(), frame["n"].to_numpy()
-        x, keys = np.stack(frame["embedding"].to_list()), np.stack(frame["keys"].to_list())[:, :table]
-        block = frame["block"].to_numpy()
-        one, two = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        i, j = np.nonzero(x[one] @ x[two].T >= least)
-        i, j = one[i], two[j]
-        if low == high:
-            i, j = i[i < j], j[i < j]
-        links = np.zeros(len(ids), dtype=np.int64)
-        group = smallest_linked(ids, i, j)
-        new = np.concatenate([(keys[i[a:a + 100_000]] != keys[j[a:a + 100_000]]).all(axis=1) for a in range(0, len(i), 100_000)]
-                             or [np.empty(0, dtype=bool)])  # a pair counts in the first table that has it
-        np.add.at(links, i[new], n[j[new]])
-        np.add.at(links, j[new], n[i[new]])
-        found = (links > 0) | (group != ids)
-        return pd.DataFrame({"vec_id": ids[found], "links": links[found], "low": group[found]})
-
-    found = placed.select(*bucket, "low", "high", "block", "vec_id", "n", "embedding", "keys").groupBy(*bucket, "low", "high").applyInPandas(
-        compared, "vec_id long, links long, low long")
+    run = [*bucket, "low", "high"]
+
+    def compared(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = []  # the last bucket may go on in the next batch
+        for part in parts:
+            rows = pa.Table.from_batches([*rest, part]).combine_chunks()
+            if not len(rows):
+                continue
+            new = np.zeros(len(rows), dtype=bool)
+            new[0] = True
+            for name in run:
+                new[1:] |= pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy()
+            starts = np.flatnonzero(new)
+            last = int(starts[-1])
+            if last:
+                yield _links(rows.slice(0, last), starts[:-1], least)
+            rest = rows.slice(last).to_batches()
+        if rest:
+            yield _links(pa.Table.from_batches(rest), np.array([0]), least)
+
+    placed = placed.select(*run, "block", "vec_id", "n", "embedding", "keys").repartition(*run).sortWithinPartitions(*run)
+    found = placed.mapInArrow(compared, "vec_id long, links long, low long")
     found = written(found, "vector-links")
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links")).withColumnRenamed("vec_id", "first")
     copies = usable.join(same.select("label", "embedding", "first", "n"), ["label", "embedding"]).select("vec_id", "first", "n")
