@@ -3,11 +3,12 @@
 1. Every run of five words of every document is looked up among those of
    the benchmark.  A window without any such run has similarity zero, so
    only windows around a hit go on; each is as long as the item whose run
-   was hit, and starts where that item would.
+   was hit, and starts where that item would.  It is compared with that item
+   alone.
 2. Windows and items get SimHash fingerprints of 64 bits over their
    weighted runs.  Fingerprints are cut into ``RADIUS + 1`` blocks: two
    that differ in ``RADIUS`` bits at most agree in a whole block, so an
-   equi-join on blocks finds all such pairs.
+   equi-join on items and blocks finds all such pairs.
 3. Pairs within the radius are verified by the weighted Jaccard similarity
    of their runs.
 
@@ -68,14 +69,14 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataF
     weights = runs.groupBy("hash").agg(F.log1p(n_items / F.countDistinct("item_id")).alias("weight"))
     item_runs = runs.select("item_id", "size", "hash").distinct().join(weights, "hash")
 
-    shifts = runs.select("hash", "size", "at").distinct()
+    shifts = runs.select("hash", "item_id", "size", "at").distinct()
     near = small_join(run_places(docs, RUN), shifts, "hash", "inner")
     last = F.greatest(F.lit(0), F.col("n_words") - F.col("size"))
-    near = near.select("doc_id", "text_key", "size", F.least(F.greatest(F.lit(0), F.col("place") - F.col("at")), last).alias("start"))
+    near = near.select("doc_id", "text_key", "item_id", "size", F.least(F.greatest(F.lit(0), F.col("place") - F.col("at")), last).alias("start"))
     windows = written(near.distinct(), "windows")
 
     # The few documents with windows, once more with their words.
-    some = windows.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "size")).alias("windows"))
+    some = windows.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "size")).alias("windows"))
     some = written(some, "window-documents")
     texts = small_join(docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("text")), some, ["doc_id", "text_key"], "inner")
     texts = texts.select("doc_id", "text_key", word_array(F.col("text")).alias("words"), F.explode("windows").alias("window"))
@@ -86,10 +87,10 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataF
     window_runs = written(window_runs.fillna({"weight": 0.0}).withColumn(
         "weight", F.when(F.col("weight") > 0, F.col("weight")).otherwise(F.log1p(n_items))), "window-runs")
 
-    left = _sketched(window_runs, key).withColumnsRenamed({"fingerprint": "own", "total": "own_total"})
+    left = _sketched(window_runs, key).join(windows, [*key, "size"]).withColumnsRenamed({"fingerprint": "own", "total": "own_total"})
     right = written(_sketched(item_runs, ["item_id"]), "item-fingerprints")
     cut = lambda df, name: df.withColumn("part", F.explode(_blocks(name))).select("*", "part.*").drop("part")
-    close = small_join(cut(left, "own"), cut(right, "fingerprint"), ["size", "block", "bits"], "inner", (RADIUS + 1) * right.count())
+    close = small_join(cut(left, "own"), cut(right.drop("size"), "fingerprint"), ["item_id", "block", "bits"], "inner", (RADIUS + 1) * right.count())
     close = close.where(F.bit_count(F.col("own").bitwiseXOR(F.col("fingerprint"))) <= RADIUS)
     close = close.select(*key, "size", "item_id", "own_total", "total").distinct()
     shared = close.join(window_runs.select(*key, "size", "hash", "weight"), [*key, "size"]).join(
