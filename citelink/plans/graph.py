@@ -24,6 +24,11 @@ def paper_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return G.core_numbers(G.paper_ids(tables.papers(spark, folder)), reliable_checkpoint(G.links_of(_edges(spark, folder))))
 
 
+def citation_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields within the citation graph: groups of papers that cite each other more than the rest."""
+    return G.communities(G.paper_ids(tables.papers(spark, folder)), G.links_of(_edges(spark, folder)))
+
+
 def cocited_papers(spark: SparkSession, folder: str) -> DataFrame:
     """For every paper the ten papers most cited together with it, by how often either is cited."""
     return G.cited_together(_edges(spark, folder), k=10)
