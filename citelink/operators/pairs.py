@@ -29,7 +29,7 @@ def label_edges(edges: DataFrame, value: float = 1.0) -> DataFrame:
 
 
 def join_ends(pairs: DataFrame, nodes: DataFrame, cols: Sequence[str],
-              node_copies: str | None = None, hot_share: float = 1e-3) -> DataFrame:
+              node_copies: str | None = None, hot_share: float = 1e-3, distinct: bool = False) -> DataFrame:
     """Attach node columns to both ends of every pair.
 
     ``nodes`` is keyed by ``paper_id``.  Each pair row is inner-joined to
@@ -41,11 +41,12 @@ def join_ends(pairs: DataFrame, nodes: DataFrame, cols: Sequence[str],
 
     Exact repeats of a pair row are collapsed before the joins and expanded
     after them, and hot ids are split over salts (``skew_join``), so a
-    heavily cited paper never lands in one task.
+    heavily cited paper never lands in one task.  With ``distinct``, a
+    repeated pair row counts once.
     """
     pair_cols = pairs.columns
     known = pairs.where(F.col("src_id").isNotNull() & F.col("dst_id").isNotNull())
-    collapsed = collapse_repeats(known)
+    collapsed = known.distinct() if distinct else collapse_repeats(known)
 
     def side(prefix: str, key: str) -> DataFrame:
         sel = [F.col("paper_id").alias(key)] + [F.col(c).alias(f"{prefix}{c}") for c in cols]
@@ -63,11 +64,10 @@ def join_ends(pairs: DataFrame, nodes: DataFrame, cols: Sequence[str],
     joined = skew_join(collapsed, side("src_", "src_id"), ["src_id"], hot=hot_src)
     joined = skew_join(joined, side("dst_", "dst_id"), ["dst_id"], hot=hot_dst)
     if node_copies:
-        joined = joined.withColumn(
-            COPIES, F.col(COPIES) * F.col("__src_copies") * F.col("__dst_copies")
-        ).drop("__src_copies", "__dst_copies")
+        copies = F.col("__src_copies") * F.col("__dst_copies")
+        joined = joined.withColumn(COPIES, copies if distinct else F.col(COPIES) * copies).drop("__src_copies", "__dst_copies")
     out_cols = [c for c in pair_cols if c not in ("src_id", "dst_id")]
-    return expand_repeats(joined).select(
+    return (expand_repeats(joined) if COPIES in joined.columns else joined).select(
         *out_cols,
         "src_id", *[f"src_{c}" for c in cols],
         "dst_id", *[f"dst_{c}" for c in cols],
@@ -83,6 +83,16 @@ def enrich_pairs(pairs: DataFrame, papers: DataFrame, cols: Sequence[str] = NODE
     return join_ends(pairs, papers, cols)
 
 
+def distinct_enriched_pairs(pairs: DataFrame, nodes: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``label, src_id, dst_id`` with ``cols`` of both papers, without whole-row repeats; missing labels are negatives.
+
+    Distinct pairs joined to distinct node rows are distinct already, so
+    repeats go before the joins, while the rows are still short.
+    """
+    filled = fill_missing_labels(pairs.select("src_id", "dst_id", "label"))
+    return join_ends(filled, distinct_rows(nodes.select("paper_id", *cols)), cols, distinct=True)
+
+
 def pair_truth_overlap(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Mark each pair row with whether the same directed pair is a true edge.
 

@@ -64,10 +64,12 @@ def distinct_pair_texts(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_pair_texts_of(tables.pair_labels(spark, folder), tables.papers(spark, folder))
 
 
+def reference_texts_of(papers: DataFrame) -> DataFrame:
+    """``paper_id, text``: the distinct comma-joined reference texts of every paper."""
+    text = T.reference_text(F.col("paper_id"), F.col("pub_year"), F.col("title"), F.col("authors"))
+    return papers.select("paper_id", text.alias("text")).distinct()
+
+
 def distinct_pair_texts_of(pairs: DataFrame, papers: DataFrame) -> DataFrame:
-    enriched = features.filled_enriched_pairs_of(pairs, papers)
-    return enriched.select(
-        "label", "src_id", "dst_id",
-        T.reference_text(F.col("src_id"), F.col("src_pub_year"), F.col("src_title"), F.col("src_authors")).alias("src_text"),
-        T.reference_text(F.col("dst_id"), F.col("dst_pub_year"), F.col("dst_title"), F.col("dst_authors")).alias("dst_text"),
-    ).distinct()
+    return P.distinct_enriched_pairs(pairs, reference_texts_of(papers), ["text"]).select(
+        "label", "src_id", "dst_id", "src_text", "dst_text")
