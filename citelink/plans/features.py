@@ -75,8 +75,8 @@ def enriched_true_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_training_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched, label-filled training pairs without whole-row repeats."""
-    return P.distinct_rows(filled_enriched_pairs_of(tables.pair_labels(spark, folder),
-                                                    tables.papers(spark, folder)))
+    return P.distinct_enriched_pairs(tables.pair_labels(spark, folder), tables.papers(spark, folder),
+                                     P.NODE_ATTRS).select(*ENRICHED_COLS)
 
 
 def preview_enriched_pairs(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
