@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citelink.operators import tfidf
+from citelink.operators.numbering import numbered
 from citelink.plans import features
 
 PAPERS = "paper_id BIGINT, pub_year INT, title STRING, authors STRING, journal STRING, abstract STRING"
@@ -93,3 +94,21 @@ def test_repeated_records_count_once_but_multiply_rows(spark):
     # paper 1 has 2 identical rows, paper 2 has 2 versions: 4 enriched rows.
     assert len(out) == 4
     assert len({round(r.cosine, 12) for r in out}) == 1
+
+
+def test_pairs_carry_term_numbers_only(spark, capsys):
+    papers = spark.createDataFrame([
+        (1, 2000, "delta delta alpha beta", None, None, None), (2, 2000, "beta delta delta delta", "Ada", None, None),
+        (3, 2001, "gamma", None, None, None)], PAPERS)
+    pairs = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0)], "src_id BIGINT, dst_id BIGINT, label DOUBLE")
+    out = features.labeled_cosine_of(pairs, papers)
+    want = brute_cosine([tuple(r) for r in papers.collect()], 1, 2)
+    assert [r.cosine for r in out.collect()] == [pytest.approx(want)] * 2
+    out.explain()
+    plan = capsys.readouterr().out
+    assert "src_terms" in plan and "map<string" not in plan and "vec#" not in plan.split("dst_terms")[0]
+
+
+def test_numbers_follow_the_order(spark):
+    rows = spark.createDataFrame([(t,) for t in "hbdacgfe"], "term STRING").repartition(5)
+    assert sorted(map(tuple, numbered(rows, "term").collect())) == [(t, i) for i, t in enumerate("abcdefgh")]
