@@ -116,3 +116,13 @@ def test_quality_separates_held_out_documents(spark):
 def test_pages(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a<p>b"), (2, None, None)], "page_id long, url string, html string")
     assert [tuple(r) for r in main_text.extract(pages).orderBy("page_id").collect()] == [(1, "u", "a b", 3), (2, None, "", 0)]
+
+
+def test_repeats_are_found_across_shards_and_tasks(spark, monkeypatch):
+    """Made-up texts: every passage of 60 words stands in three documents, dealt over several tasks and many shards."""
+    monkeypatch.setattr(repeated_spans, "SHARD_BYTES", 1_000)
+    monkeypatch.setattr(repeated_spans, "SENT_SPANS", 10)
+    passage = lambda i: " ".join(f"w{i}x{j}" + "." * (j % 10 == 9) for j in range(60))
+    docs = spark.createDataFrame([(100 * copy + i, passage(i)) for copy in range(3) for i in range(20)], "doc_id long, text string").repartition(5)
+    cut = repeated_spans.without_repeats(docs, removed="n")
+    assert sorted((r.doc_id, r.n, r.text == "") for r in cut.collect()) == [(100 * c + i, 60 * (c > 0), c > 0) for c in range(3) for i in range(20)]
