@@ -25,6 +25,14 @@ def test_costs_do_not_depend_on_shards(spark, monkeypatch):
     assert asked == pytest.approx(known, abs=1e-5)
 
 
+def test_words_that_few_texts_hold_are_in_the_vocabulary(spark):
+    # Each of the 24,389 made-up words makes up less than a ten-thousandth of the text.
+    letters = "abcdefghijklmnopqrstuvwxyzäöü"
+    own = [a + b + c for a in letters for b in letters for c in letters]
+    docs = spark.createDataFrame([(i, " ".join(own[i::10]), "en") for i in range(10)], "doc_id long, text string, lang string")
+    assert set(quality._vocabulary(docs)[0]) == set(own)
+
+
 def test_no_trusted_documents_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a b", "en"), (2, None, None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
