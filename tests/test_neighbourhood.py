@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from citelink.operators import model as ML
+from citelink.operators import neighbourhood
 from citelink.operators.neighbourhood import COUNTS, shared_neighbours
 
 
@@ -26,6 +27,26 @@ def test_counts_equal_set_operations(spark):
     assert sorted(map(tuple, found.collect())) == sorted((a, b, *plain(a, b, edges)) for a, b in set(pairs) if None not in (a, b))
 
 
+def test_only_pairs_with_long_lists_ask_for_single_edges(spark, monkeypatch):
+    own = random.Random(2)
+    edges = {(own.randrange(30), own.randrange(30)) for _ in range(150)} | {(i, 1) for i in range(30)}
+    pairs = {(own.randrange(32), own.choice([1, own.randrange(32)])) for _ in range(100)}
+    asked, checkpoint = [], neighbourhood.reliable_checkpoint
+
+    def watched(table):
+        table = checkpoint(table)
+        if "kind" in table.columns:
+            asked.append(table.count())
+        return table
+
+    monkeypatch.setattr(neighbourhood, "reliable_checkpoint", watched)
+    tables = spark.createDataFrame(list(pairs), "src_id long, dst_id long"), spark.createDataFrame(list(edges), "src_id long, dst_id long")
+    for longest in (0, 12, 1000):
+        found = shared_neighbours(*tables, longest=longest).collect()
+        assert sorted(map(tuple, found)) == sorted((a, b, *plain(a, b, edges)) for a, b in pairs)
+    assert asked[0] > asked[1] > asked[2] == 0
+
+
 def test_no_tree_scores_a_row_that_it_saw(spark):
     # Each fold's labels contradict the others, so only a tree that saw a row would get it right.
     rows = [(i, float(i % 3 == 0), i % 3, float(i % 3 == 0)) for i in range(300)]
