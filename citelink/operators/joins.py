per_side_idf_pair_cosine: read the pairs three times instead of eight

Symptom: per_side_idf_pair_cosine reads the labelled pairs eight times and counts the terms of all papers again for each of several steps.
Evidence: on 3.2 million pairs the tool counts 42.0 million rows read, 47 exchanges, 652 MB shuffled and 887 CPU seconds a GB.
Fix: find the hot ids of both ends in one scan and use them for both joins, save the term counts once, and get the IDF of both sides in one pass before terms are numbered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1456 -> 1231 s, shuffle 7.60 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.11 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6283 -> 5347 s, shuffle 44.67 -> 40.89 GB, spill 0.00 -> 0.00 GB, read 19.91 -> 12.70 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1372 -> 1223 s, shuffle 6.50 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.04 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -27,7 +27,7 @@ COPIES = "__copies"
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float = 1e-3,
-             max_splits: int = 1024, total: int | None = None) -> DataFrame:
+             max_splits: int = 1024, total: int | None = None, rows: str | None = None) -> DataFrame:
     """Keys holding more than ``hot_share`` of the rows of ``df``.
 
     Returns ``keys`` plus ``__splits``, the number of salt values the key's
@@ -38,15 +38,17 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float = 1e-3,
     the rows, so its size is bounded whatever the data size, and later
     plans carry a literal table instead of a second copy of ``df``'s plan.
     ``total`` may pass the row count of ``df`` when it is already known.
+    Where rows are counted by key already, ``rows`` names the column of counts.
     """
     keys = list(keys)
-    total = df.count() if total is None else total
+    if total is None:
+        total = df.count() if rows is None else df.agg(F.sum(rows)).first()[0] or 0
     per_split = max(total * hot_share, 1.0)
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     hot = (
         df.where(not_null)
         .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__rows"))
+        .agg((F.count(F.lit(1)) if rows is None else F.sum(rows)).alias("__rows"))
         .where(F.col("__rows") > F.lit(per_split))
         .select(
             *keys,

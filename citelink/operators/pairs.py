@@ -28,9 +28,24 @@ def label_edges(edges: DataFrame, value: float = 1.0) -> DataFrame:
     return edges.select("src_id", "dst_id", F.lit(value).cast("double").alias("label"))
 
 
+def hot_ends(pairs: DataFrame, hot_share: float = 1e-3) -> list[DataFrame]:
+    """``hot_keys`` of the source ids and of the target ids, found in one scan of ``pairs``.
+
+    At most ``1 / hot_share`` ids of each end can be hot, so only the most
+    frequent ones are fetched, and the number of all pairs with them.
+    """
+    known = pairs.where(F.col("src_id").isNotNull() & F.col("dst_id").isNotNull())
+    counts = known.groupingSets([["src_id"], ["dst_id"], []], "src_id", "dst_id").agg(F.count(F.lit(1)).alias("n"))
+    most = counts.orderBy(F.desc("n")).limit(int(2 / hot_share) + 1).collect()
+    total = max((row["n"] for row in most), default=0)
+    local = pairs.sparkSession.createDataFrame(most, counts.schema)
+    return [hot_keys(local, [end], hot_share, total=total, rows="n") for end in ("src_id", "dst_id")]
+
+
 def join_ends(pairs: DataFrame, nodes: DataFrame, cols: Sequence[str],
               node_copies: str | None = None, hot_share: float = 1e-3, distinct: bool = False,
-              dst_cols: Sequence[str] | None = None, result: Sequence[Column] | None = None) -> DataFrame:
+              dst_cols: Sequence[str] | None = None, result: Sequence[Column] | None = None,
+              hot: Sequence[DataFrame] | None = None) -> DataFrame:
     """Attach node columns to both ends of every pair.
 
     ``nodes`` is keyed by ``paper_id``.  Each pair row is inner-joined to
@@ -48,6 +63,7 @@ def join_ends(pairs: DataFrame, nodes: DataFrame, cols: Sequence[str],
     Pairs carry the source's columns to the target, so these should be short;
     ``dst_cols`` names other ones for the target.  ``result`` has columns made
     of both ends' to be returned in their place; they are computed once for all repeats.
+    ``hot`` may pass the hot ids of both ends (``hot_ends``).
     """
     dst_cols = cols if dst_cols is None else dst_cols
     pair_cols = pairs.columns
@@ -67,9 +83,10 @@ def join_ends(pairs: DataFrame, nodes: DataFrame, cols: Sequence[str],
     # with map-side counts, where the collapsed table would cost a shuffle
     # per look.  Repeats only weigh a key more, which changes balance,
     # never the result.
-    total = known.count()
-    hot_src = hot_keys(known, ["src_id"], hot_share, total=total)
-    hot_dst = hot_keys(known, ["dst_id"], hot_share, total=total)
+    if hot is None:
+        total = known.count()
+        hot = [hot_keys(known, [end], hot_share, total=total) for end in ("src_id", "dst_id")]
+    hot_src, hot_dst = hot
     joined = joined_to(joined_to(collapsed, "src_", cols, hot_src), "dst_", dst_cols, hot_dst)
     out_cols = [c for c in pair_cols if c not in ("src_id", "dst_id")]
     if result is None:
