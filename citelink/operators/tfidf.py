reference_text_pair_cosine: build texts and vectors once

Symptom: reference_text_pair_cosine reads the papers and cuts their texts into terms three times, builds parts of its vectors for either end of the pairs, and reads the pairs four times.
Evidence: on 3.2 million pairs the tool counts 19.1 million rows read, 28 exchanges and 414 MB shuffled.
Fix: save the papers' terms and their vectors once each, and find the hot ids of both ends in one scan of the pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 943 -> 907 s, shuffle 5.02 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 1.87 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4675 -> 3286 s, shuffle 30.57 -> 28.61 GB, spill 0.00 -> 0.00 GB, read 20.16 -> 11.33 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 818 -> 1023 s, shuffle 4.48 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 1.85 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -23,7 +23,7 @@ Plan shape (papers side, all shuffles keyed on high-cardinality keys):
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -196,16 +196,17 @@ def ends_cosine(src_idf: str = "dst_idf", dst_idf: str = "dst_idf", src_norm: st
     )
 
 
-def pair_cosine(pairs: DataFrame, vectors: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def pair_cosine(pairs: DataFrame, vectors: DataFrame, keep: list[str] | None = None,
+                hot: Sequence[DataFrame] | None = None) -> DataFrame:
     """Text cosine for every pair row whose two papers are known.
 
     ``vectors`` comes from ``weight_vectors``.  One output row per enriched
     row: a pair row times the records of its source times those of its
     target.  Output columns: ``src_id, dst_id``, the ``keep`` columns and
-    ``cosine``.
+    ``cosine``.  ``hot`` may pass the hot ids of both ends (``hot_ends``).
     """
     keep = [c for c in pairs.columns if c not in ("src_id", "dst_id")] if keep is None else keep
     cols = ["terms", "counts", "norm"]
     ends = join_ends(pairs.select("src_id", "dst_id", *keep), vectors, cols, node_copies="copies", dst_cols=[*cols, "idf"],
-                     result=[ends_cosine().alias("cosine")])
+                     result=[ends_cosine().alias("cosine")], hot=hot)
     return ends.select("src_id", "dst_id", *keep, "cosine")

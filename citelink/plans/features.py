@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +34,12 @@ def default_vectors(papers: DataFrame) -> DataFrame:
     return tfidf.weight_vectors(saved(tfidf.paper_documents(papers), "documents"))
 
 
-def labeled_cosine_of(pairs: DataFrame, papers: DataFrame, vectors: DataFrame | None = None) -> DataFrame:
-    """``src_id, dst_id, label, cosine`` for every enriched pair row, label filled."""
+def labeled_cosine_of(pairs: DataFrame, papers: DataFrame, vectors: DataFrame | None = None,
+                      hot: Sequence[DataFrame] | None = None) -> DataFrame:
+    """``src_id, dst_id, label, cosine`` for every enriched pair row, label filled; ``hot`` as in ``join_ends``."""
     vectors = default_vectors(papers) if vectors is None else vectors
     filled = P.fill_missing_labels(pairs.select("src_id", "dst_id", "label"))
-    return tfidf.pair_cosine(filled, vectors, keep=["label"]).select("src_id", "dst_id", "label", "cosine")
+    return tfidf.pair_cosine(filled, vectors, keep=["label"], hot=hot).select("src_id", "dst_id", "label", "cosine")
 
 
 def true_edge_cosine_of(edges: DataFrame, papers: DataFrame, vectors: DataFrame | None = None,
@@ -146,9 +149,10 @@ def whitespace_tokens_without_stop_words(spark: SparkSession, folder: str) -> Da
 
 def reference_text_pair_cosine(spark: SparkSession, folder: str) -> DataFrame:
     """Pair cosine over reference-form tokens, one IDF over the papers records."""
-    papers = tables.papers(spark, folder)
-    vectors = tfidf.weight_vectors(tfidf.paper_documents(papers, tfidf.reference_terms_of_papers))
-    return labeled_cosine_of(tables.pair_labels(spark, folder), papers, vectors)
+    papers, pairs = tables.papers(spark, folder), tables.pair_labels(spark, folder)
+    docs = tfidf.paper_documents(papers, tfidf.reference_terms_of_papers).select(*tfidf.RECORD_KEY, "copies", "terms")
+    vectors = saved(tfidf.weight_vectors(saved(docs, "documents")).drop("vec"), "vectors")
+    return labeled_cosine_of(pairs, papers, vectors, hot=P.hot_ends(pairs))
 
 
 def assembled_reference_features(spark: SparkSession, folder: str) -> DataFrame:
